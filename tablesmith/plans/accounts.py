@@ -475,3 +475,28 @@ def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     from tablesmith.operators.split import split_sides
 
     return split_sides(accounts(spark, base), 0.3, 20)
+
+
+# ---- extract ingestion --------------------------------------------------------------
+
+def extract_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Load the delivered extract lines into a fresh typed table (and quarantine), and
+    return the loaded rows."""
+    from tablesmith.session import new_path
+    from tablesmith.sources.extract import ingest_lines, read_loaded
+
+    out = new_path(spark, "extract_ingest")
+    ingest_lines(read_table(spark, base, "extract_lines"), f"{out}/accounts", f"{out}/quarantine")
+    return read_loaded(spark, f"{out}/accounts")
+
+
+def outlier_screening_to(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Write the rows outside any fence to ``target`` and return them as written."""
+    out.screen_outliers(parsed_accounts(spark, base), NUMERIC_ROLE, [KEY]).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def outlier_screening_written(spark: SparkSession, base: str) -> DataFrame:
+    from tablesmith.session import new_path
+
+    return outlier_screening_to(spark, base, new_path(spark, "outlier_screening"))

@@ -119,15 +119,20 @@ def churn_end_to_end(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(KEY, F.col("label").cast("bigint").alias("label"), "prediction")
 
 
-def score_accounts(spark: SparkSession, df: DataFrame, model_path: str) -> DataFrame:
-    """Score rows with the saved feature stages and forest: ``customerID, churn_probability,
+def score_with(features: PipelineModel, model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
+    """Score rows with fitted feature stages and forest: ``customerID, churn_probability,
     prediction``.  Unseen values become Rare or all-zero indicators, as in training."""
-    features, model = load_churn_model(model_path)
     rows = df.drop(TARGET) if TARGET in df.columns else df
     scored = score(model, features.transform(rows.withColumn("label", F.lit(None).cast("double"))), [KEY])
     return scored.select(KEY, F.col("probability").alias("churn_probability"), "prediction")
 
 
+def score_accounts(spark: SparkSession, df: DataFrame, model_path: str) -> DataFrame:
+    """Score rows with the feature stages and forest saved under ``model_path``."""
+    features, model = load_churn_model(model_path)
+    return score_with(features, model, df)
+
+
 def churn_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Score every open account with a freshly trained and saved model, write the scored
     table, and return it as written."""
@@ -210,3 +215,11 @@ def forest_feature_importance(spark: SparkSession, base: str, num: int | None =
     """The five features ranked by the forest's normalised impurity importance."""
     cf = train_contract_forest(spark, base)
     return feature_importance(spark, cf.forest, CONTRACT_FEATURES, num)
+
+
+def feature_build(spark: SparkSession, base: str) -> DataFrame:
+    """The model-ready feature table of all labelled accounts: key, label and every
+    prepared feature column (stages fitted on these rows)."""
+    rows = labelled_rows(accounts(spark, base))
+    prepared = feature_pipeline().fit(rows).transform(rows)
+    return prepared.drop("features")
