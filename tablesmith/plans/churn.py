@@ -20,7 +20,7 @@ from tablesmith.operators.scale import Scaler
 from tablesmith.operators.split import split_sides
 from tablesmith.operators.transforms import BandAdder, NumberParser
 from tablesmith.plans.accounts import KEY, OPEN_ACCOUNTS, POSITIVE, TARGET, accounts
-from tablesmith.session import cut_lineage, new_path
+from tablesmith.session import cut_lineage, new_path, spread
 from tablesmith.sources.tables import read_table
 
 TEST_SHARE = 0.3
@@ -68,7 +68,7 @@ class TrainedChurnModel:
 
 def split_labelled(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled rows split 70/30 with the fixed seed, saved so both sides stay stable."""
-    sides = cut_lineage(split_sides(labelled_rows(df), TEST_SHARE, SPLIT_SEED))
+    sides = cut_lineage(spread(split_sides(labelled_rows(df), TEST_SHARE, SPLIT_SEED)))
     train = sides.where(F.col("split") == "train").drop("split")
     test = sides.where(F.col("split") == "test").drop("split")
     return train, test
@@ -181,7 +181,7 @@ class ContractForest:
 
 def train_contract_forest(spark: SparkSession, base: str) -> ContractForest:
     rows = contract_rows(accounts(spark, base))
-    sides = cut_lineage(split_sides(rows, TEST_SHARE, SPLIT_SEED))
+    sides = cut_lineage(spread(split_sides(rows, TEST_SHARE, SPLIT_SEED)))
     assembler = FeatureAssembler(exclude=[KEY, "label", "split"]).fit(sides)
     train = assembler.transform(sides.where(F.col("split") == "train"))
     test = assembler.transform(sides.where(F.col("split") == "test"))

@@ -40,3 +40,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` across all task slots when it has fewer partitions than that.
+
+    Small inputs often arrive as one file and so one partition; iterative work on them
+    (model fitting, repeated passes) would otherwise run in a single task.  Inputs that
+    already have enough partitions are left as they are, so this never shrinks them.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
