@@ -60,8 +60,15 @@ def exact_quantiles(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", lo_p + hi_p, accuracy).alias("_a"),
     )
-    lo = F.array(*[F.lit(float("-inf")) if lo_p[i] <= 0.0 else F.col("_a")[i] for i in range(m)])
-    hi = F.array(*[F.lit(float("inf")) if hi_p[i] >= 1.0 else F.col("_a")[m + i] for i in range(m)])
+    # The sketch ranks within n / accuracy of the target, which brackets both ranks that
+    # interpolation needs once n >= 4 * accuracy; smaller groups are ranked whole.
+    whole = F.col("_n") < F.lit(4 * accuracy)
+    lo = F.array(
+        *[F.lit(float("-inf")) if lo_p[i] <= 0.0 else F.when(whole, float("-inf")).otherwise(F.col("_a")[i]) for i in range(m)]
+    )
+    hi = F.array(
+        *[F.lit(float("inf")) if hi_p[i] >= 1.0 else F.when(whole, float("inf")).otherwise(F.col("_a")[m + i]) for i in range(m)]
+    )
     bounds = sketch.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi"))
     if few_keys:
         bounds = F.broadcast(bounds)
