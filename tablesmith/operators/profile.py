@@ -108,11 +108,14 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 def approx_distinct_counts(
     df: DataFrame,
     cols: Sequence[str] | None = None,
-    rsd: float = 0.01,
+    rsd: float = 0.02,
     exact_below: int = 1000,
 ) -> DataFrame:
     """Estimated distinct present values per column, from HyperLogLog++ sketches.
 
+    ``rsd`` is the sketch's relative standard deviation; 0.02 keeps estimates within 5%
+    with high probability while each sketch stays a few kilobytes.
+
     Columns whose estimate is at most ``exact_below`` are recounted exactly, so small
     counts that decide column roles are never estimates.
     """

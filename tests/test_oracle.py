@@ -31,20 +31,51 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+# Scores that depend on how ties at a neighbour's k-th distance are broken, which the
+# reference SQL fixes by row number and the grid search by point id.
+TIE_DEPENDENT = {"lof_scores", "lof_labels", "lof_score_curve", "lof_outliers"}
+
+
+def _duck(base):
     con = duckdb.connect()
-    base = f"{data_dir}/sf0.01"
     for f in os.listdir(base):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{base}/{f}'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    return _duck(f"{data_dir}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_dir):
+    return _duck(_odd_dir(data_dir))
+
+
+def _odd_dir(data_dir):
+    inside = f"{data_dir}/odd"
+    return inside if os.path.isdir(inside) else f"{os.path.dirname(data_dir.rstrip('/'))}/odd"
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_recipe_matches_reference_sql(spark, data_dir, duck, name):
+    _compare(spark, f"{data_dir}/sf0.01", duck, name)
+
+
+@pytest.mark.parametrize("name", sorted(set(NAMES) - TIE_DEPENDENT))
+def test_recipe_matches_reference_sql_on_dirty_rows(spark, data_dir, odd_duck, name):
+    """The small copy of the tables with extra nulls, repeated rows and repeated keys."""
+    base = _odd_dir(data_dir)
+    if not os.path.isdir(base):
+        pytest.skip("no dirty-row tables next to the scale folders")
+    _compare(spark, base, odd_duck, name)
+
+
+def _compare(spark, base, duck, name):
     fn = RENAMED.get(name) or getattr(acc, name)
-    df = fn(spark, f"{data_dir}/sf0.01")
+    df = fn(spark, base)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     rel = duck.execute((SQL_DIR / f"{name}.sql").read_text())
     cols = [d[0] for d in rel.description]
