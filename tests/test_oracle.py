@@ -1,4 +1,4 @@
-"""Each recipe against its DuckDB reference SQL, over the sf0.01 tables."""
+"""Each recipe against its DuckDB check SQL, over the sf0.01 tables."""
 
 import decimal
 import math
@@ -32,7 +32,7 @@ def _key(row):
 
 
 # Scores that depend on how ties at a neighbour's k-th distance are broken, which the
-# reference SQL fixes by row number and the grid search by point id.
+# check SQL fixes by row number and the grid search by point id.
 TIE_DEPENDENT = {"lof_scores", "lof_labels", "lof_score_curve", "lof_outliers"}
 
 
@@ -60,12 +60,12 @@ def _odd_dir(data_dir):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_recipe_matches_reference_sql(spark, data_dir, duck, name):
+def test_recipe_matches_check_sql(spark, data_dir, duck, name):
     _compare(spark, f"{data_dir}/sf0.01", duck, name)
 
 
 @pytest.mark.parametrize("name", sorted(set(NAMES) - TIE_DEPENDENT))
-def test_recipe_matches_reference_sql_on_dirty_rows(spark, data_dir, odd_duck, name):
+def test_recipe_matches_check_sql_on_dirty_rows(spark, data_dir, odd_duck, name):
     """The small copy of the tables with extra nulls, repeated rows and repeated keys."""
     base = _odd_dir(data_dir)
     if not os.path.isdir(base):
