@@ -6,6 +6,8 @@ folder; the returned index lists the reports with their row counts and locations
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesmith.plans import accounts as acc
@@ -29,14 +31,20 @@ REPORTS = {
 }
 
 
-def write_profile(spark: SparkSession, base: str, folder: str) -> DataFrame:
-    """Write every report under ``folder``; return ``(report, n_rows, path)``."""
-    index = []
-    for name, build in REPORTS.items():
+def write_profile(spark: SparkSession, base: str, folder: str, parallel_jobs: int = 4) -> DataFrame:
+    """Write every report under ``folder``; return ``(report, n_rows, path)``.
+
+    The reports are independent jobs, submitted from a few threads at once so that small
+    reports share the cluster instead of waiting for each other."""
+
+    def write(item):
+        name, build = item
         path = f"{folder}/{name}"
         build(spark, base).write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        index.append((name, n, path))
+        return name, spark.read.parquet(path).count(), path
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        index = list(pool.map(write, REPORTS.items()))
     return spark.createDataFrame(index, "report string, n_rows bigint, path string")
 
 
