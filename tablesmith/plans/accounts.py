@@ -500,3 +500,38 @@ def outlier_screening_written(spark: SparkSession, base: str) -> DataFrame:
     from tablesmith.session import new_path
 
     return outlier_screening_to(spark, base, new_path(spark, "outlier_screening"))
+
+
+def extract_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """One row per delivered extract file: when it first arrived, how many hours after the
+    start of its file date, how often it was delivered, and how many distinct lines it has.
+    Late and repeated deliveries are what the idempotent load has to absorb."""
+    lines = read_table(spark, base, "extract_lines").select("file_name", "line_no", "received_at")
+    day = F.to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd")
+    per_file = lines.groupBy("file_name").agg(
+        F.min("received_at").alias("first_received"),
+        F.countDistinct("received_at").alias("n_deliveries"),
+        F.countDistinct("line_no").alias("n_lines"),
+    )
+    epoch_day = F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long")
+    hours = (F.unix_micros("first_received") / 1e6 - epoch_day * 86400) / 3600.0
+    return per_file.select(
+        "file_name",
+        day.alias("file_date"),
+        "first_received",
+        hours.alias("delay_hours"),
+        F.col("n_deliveries").cast("bigint").alias("n_deliveries"),
+        F.col("n_lines").cast("bigint").alias("n_lines"),
+    )
+
+
+def extract_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Lines that cannot be loaded, by reason: how many distinct lines and files."""
+    from tablesmith.sources.extract import bad_lines, parse_lines
+
+    lines = read_table(spark, base, "extract_lines").dropDuplicates(["file_name", "line_no"])
+    bad = bad_lines(parse_lines(lines))
+    return bad.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("file_name").alias("n_files"),
+    )
