@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import bytepair, packing, transducer
+from tablesmith.llm import bytepair, exact_dedup, packing, transducer, warc
+from tablesmith.session import new_path
 from tablesmith.sources.tables import read_table
 
 
@@ -37,3 +38,17 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     pieces = packing.pack_documents(read_table(spark, base, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context_length", "step_id")
+
+
+def exact_copies(spark: SparkSession, base: str) -> DataFrame:
+    """The group of equal texts of every document; the largest id of each stays."""
+    return exact_dedup.content_groups(read_table(spark, base, "documents"), keep="largest")
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """What the archives of all pages hold about each page once written and read back."""
+    path = new_path(spark, "warc")
+    warc.write_archives(read_table(spark, base, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
+    )
