@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import bytepair, exact_dedup, packing, transducer, warc
+from tablesmith.llm import bytepair, exact_dedup, language_id, packing, secret_scan, transducer, warc
 from tablesmith.session import new_path
 from tablesmith.sources.tables import read_table
 
@@ -52,3 +52,25 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         F.col("page_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to")
     )
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Counts, places and a digest of the secrets of every document."""
+    found = secret_scan.scan_secrets(read_table(spark, base, "documents"))
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    formal = ("assign", "access", "hex")
+    return found.select(
+        "doc_id",
+        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in formal],
+        F.sha2(secret_scan.spans_text(of(*formal)), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("secrets")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
