@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import bytepair, exact_dedup, language_id, packing, secret_scan, transducer, warc
+from tablesmith.llm import bytepair, exact_dedup, language_id, neighbours, packing, secret_scan, transducer, warc
 from tablesmith.session import new_path
 from tablesmith.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), lambda i: i % 50 == 0)
