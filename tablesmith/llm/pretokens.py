@@ -213,12 +213,7 @@ def distinct_spans(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> t
     key = words[start] & ((np.uint64(1) << (short * np.uint64(8))) - np.uint64(1)) | short << np.uint64(56)
     long = np.flatnonzero(length > 7)
     if len(long):
-        power, inverse = _powers(len(data))
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_WEIGHT[data] * power[: len(data)], out=total[1:])
-        a, size = start[long], length[long]
-        mixed = (total[a + size] - total[a]) * inverse[a] + size.astype(np.uint64)
-        key[long] = mixed ^ mixed >> np.uint64(29) | np.uint64(1 << 63)
+        key[long] = span_hashes(data, start[long], length[long]) | np.uint64(1 << 63)
     order = np.argsort(key)
     ranked = key[order]
     new = np.append(True, ranked[1:] != ranked[:-1])
@@ -242,6 +237,15 @@ def distinct_spans(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> t
     return first, which
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """A 64-bit polynomial hash of every span of ``data``."""
+    power, inverse = _powers(len(data))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_WEIGHT[data] * power[: len(data)], out=total[1:])
+    mixed = (total[start + length] - total[start]) * inverse[start] + length.astype(np.uint64)
+    return mixed ^ mixed >> np.uint64(29)
+
+
 def span_positions(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The positions covered by spans, one span after the other."""
     done = np.cumsum(length) - length

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import bytepair, exact_dedup, language_id, neighbours, packing, secret_scan, transducer, warc
+from tablesmith.llm import bytepair, exact_dedup, language_id, near_dedup, neighbours, packing, secret_scan, transducer, warc
 from tablesmith.session import new_path
 from tablesmith.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbours.nearest(read_table(spark, base, "embeddings"), lambda i: i % 50 == 0)
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents with nearly the same pairs of words; the smallest id of each stays."""
+    return near_dedup.near_duplicates(read_table(spark, base, "documents"), words=2)
