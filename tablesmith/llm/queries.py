@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import bytepair, exact_dedup, language_id, near_dedup, neighbours, packing, secret_scan, transducer, warc
+from tablesmith.llm import bytepair, class_lm, exact_dedup, language_id, near_dedup, neighbours, packing, secret_scan, transducer, warc
 from tablesmith.session import new_path
 from tablesmith.sources.tables import read_table
 
@@ -84,3 +84,12 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents with nearly the same pairs of words; the smallest id of each stays."""
     return near_dedup.near_duplicates(read_table(spark, base, "documents"), words=2)
+
+
+def document_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log10 probability of every document under a class model of six sevenths of them."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model, counts = class_lm.train(docs.where(~held_out))
+    scores = class_lm.score_texts(docs, model, counts)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
