@@ -14,7 +14,6 @@ from tablesmith.functions.parse import (
     NUMBER_PATTERN,
     coerce_numeric,
     is_missing,
-    is_present,
     present_value,
     value_text,
 )
@@ -28,7 +27,6 @@ __all__ = [
     "bucketize",
     "coerce_numeric",
     "is_missing",
-    "is_present",
     "plan_tier",
     "present_value",
     "tenure_year",

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 # A plain decimal number: optional sign, digits with an optional fraction or a fraction
 # alone, then an optional exponent.  Anything else (blanks, NA tokens, NaN, infinity,
 # thousands separators, letters, type suffixes such as 1d) is not a number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def coerce_numeric(col: Column | str) -> Column:
@@ -35,10 +36,6 @@ def is_missing(col: Column | str, dtype: T.DataType) -> Column:
     return c.isNull()
 
 
-def is_present(col: Column | str, dtype: T.DataType) -> Column:
-    return ~is_missing(col, dtype)
-
-
 def present_value(col: Column | str, dtype: T.DataType) -> Column:
     """The value where present, else null (NaN becomes null)."""
     c = F.col(col) if isinstance(col, str) else col

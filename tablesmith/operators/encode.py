@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tablesmith.functions.parse import present_value
 from tablesmith.operators.profile import _types, _unpivot, distinct_counts, is_number_type
-from tablesmith.operators.stages import StageParams, check_levels, literal_map, quoted
+from tablesmith.operators.stages import MAX_LEVELS, StageParams, check_levels, lookup, quoted
 
 
 def _vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
@@ -31,7 +31,7 @@ def _vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
         groups.setdefault(types[c].simpleString(), []).append(c)
     for _, names in groups.items():
         long = _unpivot(df, {c: present_value(quoted(c), types[c]) for c in names}).where(F.col("value").isNotNull())
-        for r in long.select("column_name", "value").distinct().collect():
+        for r in long.select("column_name", "value").distinct().limit(len(names) * MAX_LEVELS + 1).collect():
             vocab[r.column_name].append(r.value)
             check_levels(len(vocab[r.column_name]), r.column_name)
     return {c: sorted(v) for c, v in vocab.items()}
@@ -60,8 +60,7 @@ class LabelEncoderModel(Model, StageParams):
         outs = self.opt("output_cols") or cols
         exprs = {}
         for c, o in zip(cols, outs):
-            m = literal_map([(v, i) for i, v in enumerate(vocab[c])])
-            exprs[o] = F.when(quoted(c).isNotNull(), m[quoted(c)]).cast("bigint")
+            exprs[o] = lookup([(v, i) for i, v in enumerate(vocab[c])], quoted(c)).cast("bigint")
         return _replace_or_add(df, exprs)
 
 

@@ -52,14 +52,14 @@ def check_levels(n: int, what: str) -> None:
         raise ValueError(f"{what}: {n} levels exceed the limit of {MAX_LEVELS}")
 
 
-def literal_map(pairs: list[tuple[Any, Any]]) -> Column:
-    """A map literal from (key, value) pairs."""
+def lookup(pairs: list[tuple[Any, Any]], key: Column) -> Column:
+    """The value that the (key, value) pairs hold for ``key``; null for other keys."""
     if not pairs:
-        return F.create_map()
+        return F.lit(None)
     flat = []
     for k, v in pairs:
         flat += [F.lit(k), F.lit(v)]
-    return F.create_map(*flat)
+    return F.when(key.isNotNull(), F.create_map(*flat)[key])
 
 
 def quoted(name: str) -> Column:

@@ -16,6 +16,7 @@ from tablesmith.operators import missing as miss
 from tablesmith.operators import outliers as out
 from tablesmith.operators import profile as prof
 from tablesmith.operators import target as tgt
+from tablesmith.session import cut_lineage
 from tablesmith.sources.tables import read_table
 
 ACCOUNTS = "telco_accounts"
@@ -363,9 +364,7 @@ def nearest_neighbours(spark: SparkSession, base: str, n_neighbors: int = 20) ->
             F.lit(None).cast("string").alias("neighbour_id"), F.lit(None).cast("double").alias("distance"),
         ).where(F.lit(False))
     nn = nb.self_knn(points, NUMERIC_ROLE, k)
-    named = nb.neighbour_names(rows, points, nn, NUMERIC_ROLE, KEY, k)
-    with_pid = rows.join(points.select("pid", *NUMERIC_ROLE), NUMERIC_ROLE)
-    return with_pid.join(named.withColumnRenamed("qid", "pid"), "pid").select(
+    return nb.named_neighbours(rows, points, nn, NUMERIC_ROLE, KEY, k).select(
         KEY, *NUMERIC_ROLE, "rank", F.col("neighbour").alias("neighbour_id"), F.col("dist").alias("distance")
     )
 
@@ -464,6 +463,15 @@ def rare_encode(spark: SparkSession, base: str, threshold: float = 0.01) -> Data
     return RareEncoder(threshold, exclude=[KEY]).fit(df).transform(df)
 
 
+def one_hot_encode(spark: SparkSession, base: str) -> DataFrame:
+    """The accounts with 0/1 indicators in place of every column of 3 to 10 values, after
+    rare values are merged."""
+    from tablesmith.operators.encode import OneHotEncoder
+
+    merged = cut_lineage(rare_encode(spark, base))
+    return OneHotEncoder(exclude=[KEY]).fit(merged).transform(merged)
+
+
 def feature_label_split(spark: SparkSession, base: str) -> DataFrame:
     from tablesmith.operators.model import feature_label_split as split
 
@@ -507,7 +515,7 @@ def extract_delivery_report(spark: SparkSession, base: str) -> DataFrame:
     start of its file date, how often it was delivered, and how many distinct lines it has.
     Late and repeated deliveries are what the idempotent load has to absorb."""
     lines = read_table(spark, base, "extract_lines").select("file_name", "line_no", "received_at")
-    day = F.to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd")
+    day = F.try_to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd")
     per_file = lines.groupBy("file_name").agg(
         F.min("received_at").alias("first_received"),
         F.countDistinct("received_at").alias("n_deliveries"),
@@ -527,10 +535,9 @@ def extract_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
     """Lines that cannot be loaded, by reason: how many distinct lines and files."""
-    from tablesmith.sources.extract import bad_lines, parse_lines
+    from tablesmith.sources.extract import bad_lines, one_copy, parse_lines
 
-    lines = read_table(spark, base, "extract_lines").dropDuplicates(["file_name", "line_no"])
-    bad = bad_lines(parse_lines(lines))
+    bad = bad_lines(one_copy(parse_lines(read_table(spark, base, "extract_lines"))))
     return bad.groupBy("reason").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("file_name").alias("n_files"),

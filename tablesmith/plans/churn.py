@@ -37,8 +37,9 @@ def labelled_rows(df: DataFrame) -> DataFrame:
 
 def feature_pipeline(key: str = KEY) -> Pipeline:
     """Parse totals, impute them by gender, add bands, encode two-valued columns, merge
-    rare text values, one-hot encode 3-to-10-level columns, min-max scale numeric-role
-    columns, then assemble ``features``.  Each fit finds its columns on its own input."""
+    rare text values (and encode columns that merging leaves with two values), one-hot
+    encode 3-to-10-level columns, min-max scale numeric-role columns, then assemble
+    ``features``.  Each fit finds its columns on its own input."""
     keep = [key, "label", "split"]
     return Pipeline(
         stages=[
@@ -47,6 +48,7 @@ def feature_pipeline(key: str = KEY) -> Pipeline:
             BandAdder([["TotalCharges", "total_charge"], ["tenure", "tenure_year"], ["MonthlyCharges", "plan_tier"]]),
             BinaryEncoder(exclude=keep),
             RareEncoder(RARE_SHARE, exclude=keep),
+            BinaryEncoder(exclude=keep),
             OneHotEncoder(exclude=keep),
             Scaler("minmax", exclude=keep),
             FeatureAssembler(exclude=keep),
@@ -220,6 +222,6 @@ def forest_feature_importance(spark: SparkSession, base: str, num: int | None =
 def feature_build(spark: SparkSession, base: str) -> DataFrame:
     """The model-ready feature table of all labelled accounts: key, label and every
     prepared feature column (stages fitted on these rows)."""
-    rows = labelled_rows(accounts(spark, base))
-    prepared = feature_pipeline().fit(rows).transform(rows)
-    return prepared.drop("features")
+    rows = cut_lineage(labelled_rows(accounts(spark, base)))
+    *stages, _assembler = feature_pipeline().getStages()
+    return Pipeline(stages=stages).fit(rows).transform(rows)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablesmith.functions.parse import NUMBER_PATTERN
+from tablesmith.functions.parse import INTEGER_PATTERN, NUMBER_PATTERN
 
 # Text that a spreadsheet-style CSV reader takes for a missing value: the empty field and
 # these tokens, compared exactly.
@@ -15,9 +17,6 @@ NA_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_BOOLEAN_VALUES = ("True", "False", "TRUE", "FALSE", "true", "false")
-
 
 def csv_scan(
     spark: SparkSession,
@@ -25,12 +24,16 @@ def csv_scan(
     schema: T.StructType | None = None,
     na_tokens=NA_TOKENS,
     infer_types: bool = True,
+    text_columns: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a header CSV: every field as text, NA tokens as null, then types by content.
 
     With ``schema`` the columns are cast to it (unparseable values become null).  Without
-    it, a text column whose present values all parse as integers becomes bigint, as
-    numbers becomes double, and as True/False becomes boolean; anything else stays text.
+    it, a text column whose present values all are whole numbers that fit becomes bigint, all
+    numbers double, and all true or false boolean; anything else stays text, such as codes
+    of 20 digits and the columns named in ``text_columns``.  Quoted fields may hold line
+    breaks; without any, ``multi_line=False`` lets Spark split large files among tasks.
     Type inference is one aggregate over all columns, so its cost does not grow with the
     number of passes.
     """
@@ -38,7 +41,7 @@ def csv_scan(
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -52,19 +55,24 @@ def csv_scan(
     if not infer_types:
         return cleaned
     checks = []
-    for c in cleaned.columns:
+    inferred = [c for c in cleaned.columns if c not in set(text_columns)]
+    if not inferred:
+        return cleaned
+    for c in inferred:
         col = F.col(f"`{c}`")
+        # A whole number too long for bigint is a code, whose digits only text keeps.
+        code = col.rlike(INTEGER_PATTERN) & col.try_cast("bigint").isNull()
         checks += [
-            F.count_if(col.isNotNull() & ~col.rlike(_INTEGER_PATTERN)).alias(f"{c}\u0000int"),
-            F.count_if(col.isNotNull() & ~col.rlike(NUMBER_PATTERN)).alias(f"{c}\u0000num"),
-            F.count_if(col.isNotNull() & ~col.isin(list(_BOOLEAN_VALUES))).alias(f"{c}\u0000bool"),
+            F.count_if(~col.rlike(INTEGER_PATTERN) | code).alias(f"{c}\u0000int"),
+            F.count_if(~col.rlike(NUMBER_PATTERN) | code).alias(f"{c}\u0000num"),
+            F.count_if(~F.lower(col).isin("true", "false")).alias(f"{c}\u0000bool"),
             F.count(col).alias(f"{c}\u0000n"),
         ]
     row = cleaned.agg(*checks).first().asDict()
     out = []
     for c in cleaned.columns:
         col = F.col(f"`{c}`")
-        if row[f"{c}\u0000n"] == 0:
+        if c not in inferred or row[f"{c}\u0000n"] == 0:
             out.append(col.alias(c))
         elif row[f"{c}\u0000int"] == 0:
             out.append(_cast_text(col, T.LongType()).alias(c))
@@ -83,7 +91,7 @@ def _cast_text(col, dtype: T.DataType):
     if isinstance(dtype, T.BooleanType):
         return F.when(F.lower(col) == "true", F.lit(True)).when(F.lower(col) == "false", F.lit(False))
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return F.when(F.trim(col).rlike(_INTEGER_PATTERN), F.trim(col).try_cast(dtype))
+        return F.when(F.trim(col).rlike(INTEGER_PATTERN), F.trim(col).try_cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(F.trim(col).rlike(NUMBER_PATTERN), F.trim(col).cast(dtype))
     return col.try_cast(dtype)

@@ -38,3 +38,13 @@ def test_open_accounts_score_near_the_churn_share(spark, data_dir):
         F.avg((F.col("Churn") == "Yes").cast("double"))
     ).first()[0]
     assert abs(mean_p - share) < 0.05
+
+
+def test_feature_table_holds_every_prepared_feature(spark, data_dir):
+    rows = churn.feature_build(spark, f"{data_dir}/sf0.001")
+    features = [c for c in rows.columns if c not in ("customerID", "label")]
+    assert {"gender", "tenure", "TotalCharges", "Contract_One year", "PaperlessBilling"} <= {c if not c.startswith("gender") else "gender" for c in features}
+    assert all(t in ("bigint", "double") for c, t in rows.dtypes if c != "customerID")
+    ends = rows.selectExpr("count(*) n", "min(tenure) low", "max(tenure) high", "min(TotalCharges) a", "max(TotalCharges) b").first()
+    labelled = spark.read.parquet(f"{data_dir}/sf0.001/telco_accounts.parquet").where("Churn is not null").count()
+    assert tuple(ends) == (labelled, 0.0, 1.0, 0.0, 1.0)

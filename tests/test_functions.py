@@ -47,3 +47,8 @@ def test_value_text_normalises_numbers_and_booleans(spark):
         value_text(F.col("n"), df.schema["n"].dataType).alias("n"),
     ).first()
     assert (r.i, r.b, r.d, r.n) == ("1", "true", "0.0", None)
+
+
+def test_numbers_before_a_line_break_are_text(spark):
+    df = spark.createDataFrame([("12\n",), ("12 ",)], "s string")
+    assert [r.v for r in df.select(coerce_numeric("s").alias("v")).collect()] == [None, 12.0]

@@ -39,3 +39,11 @@ def test_account_table_written_as_csv_reads_back_alike(spark, data_dir, scratch)
     a = left.where(keep).drop("TotalCharges").orderBy(*key).collect()
     b = back.where(keep).drop("TotalCharges").orderBy(*key).collect()
     assert len(a) == len(b) and a == b
+
+
+def test_long_codes_and_quoted_line_breaks_stay_text(spark, scratch):
+    with open(f"{scratch}/in.csv", "w") as fh:
+        fh.write('code,note,n,own\n12345678901234567890,"two\nlines, ""quoted""",1,7\n1,x,2,8\n')
+    df = csv_scan(spark, f"{scratch}/in.csv", text_columns=["own"])
+    assert [t for _, t in df.dtypes] == ["string", "string", "bigint", "string"]
+    assert sorted(map(tuple, df.collect())) == [("1", "x", 2, "8"), ("12345678901234567890", 'two\nlines, "quoted"', 1, "7")]

@@ -71,3 +71,9 @@ def test_stages_save_and_load_in_a_pipeline(spark, scratch):
     model.write().overwrite().save(f"{scratch}/pipe")
     again = PipelineModel.load(f"{scratch}/pipe")
     assert sorted(map(tuple, model.transform(df).collect())) == sorted(map(tuple, again.transform(df).collect()))
+
+
+def test_columns_without_values_encode_to_null(spark):
+    df = spark.createDataFrame([(None, None, "a"), (None, None, "b")], "t string, x double, g string")
+    assert [r.t for r in LabelEncoder(["t"]).fit(df).transform(df).collect()] == [None, None]
+    assert [r.x for r in GroupImputer("x", "g").fit(df).transform(df).collect()] == [None, None]
