@@ -92,9 +92,9 @@ def train(docs: DataFrame, label_column: str = "lang", id_column: str = "doc_id"
     """
     rows = docs.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_label"), F.col(text_column).alias("_text")).dropna()
     draw = F.xxhash64("_id", F.lit("sample"))
-    chosen = rows.select("_label", draw.alias("_draw")).distinct()
-    place = F.row_number().over(Window.partitionBy("_label").orderBy("_draw"))
-    limits = chosen.withColumn("_place", place).where(F.col("_place") <= rows_per_language).groupBy("_label").agg(F.max("_draw").alias("_last"))
+    # A rank's limit applies in every task before the shuffle, so a common label isn't gathered in one.
+    place = F.dense_rank().over(Window.partitionBy("_label").orderBy("_draw"))
+    limits = rows.select("_label", draw.alias("_draw")).withColumn("_place", place).where(F.col("_place") <= rows_per_language).groupBy("_label").agg(F.max("_draw").alias("_last"))
     limits = {r["_label"]: r["_last"] for r in limits.collect()}
     within = F.lit(False)
     for label, last in limits.items():
