@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.llm.bytepair import blocks
 from tablesmith.llm.components import connected_components, smallest_reachable
 from tablesmith.llm.shingles import MIX, shingle_sets, signatures
 from tablesmith.session import cut_lineage
 
 SYMBOLS, CHUNK = 50, 5
-BLOCK_TEXTS = 256
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 500_000
 SLAB = 8_192
 
 
@@ -89,7 +90,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        shingles, counts = shingle_sets(texts.to_pylist(), words)
+        parts = [described_block(block) for block in blocks(texts.to_pylist())]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n", pa.int64()), ("set", pa.int64()), ("keys", pa.list_(pa.uint64()))]))
+
+    def described_block(texts: list[str]) -> pa.Array:
+        shingles, counts = shingle_sets(texts, words)
         some = counts > 0
         keys = chunk_keys(signatures(shingles, counts[some], SYMBOLS))
         offsets = np.append(0, np.cumsum(some * SYMBOLS)).astype(np.int32)
@@ -109,13 +114,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     keyed = texts.select("set", F.explode("keys").alias("key"))
     first = keyed.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last").select("key", "first")
     groups = connected_components(keyed.join(first, "key").where("set != first").select("set", "first"))
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
-    members = groups.join(sizes, "component").select(F.col("node").alias("set"), "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
 
-    # The shingles of one text per set; an id that repeats may bring other texts, which go again.
-    chosen = texts.join(members, "set").groupBy("set", "component", "blocks", "block").agg(F.min("_id").alias("_id"))
-    full = source.join(chosen.withColumnRenamed("_id", "_chosen"), F.col("_id").eqNullSafe(F.col("_chosen")))
+    # One text for every set; an id that repeats may bring other texts, which go again.
+    nodes = texts.join(groups.withColumnRenamed("node", "set"), "set").groupBy("set", "component").agg(F.min("_id").alias("_chosen"), F.max("n").alias("n"))
+    nodes = cut_lineage(nodes)
+    # Groups are split by number and by volume, so a group of long texts fits in memory too.
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    sizes = nodes.groupBy("component").agg(parts.alias("blocks"))
+    chosen = nodes.join(sizes, "component").select("set", "component", "_chosen", "blocks", F.pmod(F.xxhash64("set"), "blocks").cast("int").alias("block"))
+    full = source.join(chosen, F.col("_id").eqNullSafe(F.col("_chosen")))
     full = full.withColumn("_s", F.arrow_udf(sets, "set long, shingles array<long>").asNondeterministic()("_text")).where("_s.set = set")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = full.select("component", "set", "_s.shingles", "block", other.alias("_other")).select(
