@@ -10,7 +10,7 @@ strung together again.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -123,7 +123,7 @@ class BytePairs:
         order = np.argsort(owner, kind="stable")
         return ids[order], np.bincount(owner, minlength=len(start))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, flat, and the number of them per text."""
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for block in blocks(texts):
@@ -167,7 +167,13 @@ class BytePairs:
         return [joined[a:b].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
 
 
-def blocks(texts: list[str], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
+def strings(texts: pa.Array, at_once: int = 256) -> Iterator[str | None]:
+    """The values of a text column, turned into strings a few at a time as they are read."""
+    for i in range(0, len(texts), at_once):
+        yield from texts.slice(i, at_once).to_pylist()
+
+
+def blocks(texts: Iterable[str], chars: int = BLOCK_CHARS) -> Iterator[list[str]]:
     """Runs of texts of about ``chars`` characters; a longer text is a run of its own."""
     block, size = [], 0
     for t in texts:
@@ -191,7 +197,7 @@ def token_ids(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, counts = load(tokenizer).encode(texts.to_pylist())
+        ids, counts = load(tokenizer).encode(strings(texts))
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(ids))
 
     # Marked so that the optimizer doesn't copy the call into every expression that uses it.
@@ -203,8 +209,12 @@ def decoded(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        counts = rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        return pa.array(load(tokenizer).decode(rows.flatten().to_numpy(zero_copy_only=False), counts), pa.string())
+        pairs, texts = load(tokenizer), [pa.array([], pa.string())]
+        for i in range(0, len(rows), 256):
+            part = rows.slice(i, 256)
+            counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            texts.append(pa.array(pairs.decode(part.flatten().to_numpy(zero_copy_only=False), counts), pa.string()))
+        return pa.concat_arrays(texts)
 
     return decode(ids)
 

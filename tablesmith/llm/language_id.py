@@ -108,8 +108,12 @@ def language(text: Column, model: KernelClassifier) -> Column:
     """Predicted ``lang`` and ``score`` of a text column, as a struct."""
 
     def predict(texts: pa.Array) -> pa.Array:
-        found, scores = model.predict(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+        found, scores = [], [np.zeros(0)]
+        for i in range(0, len(texts), TEXTS_AT_ONCE):
+            labels, values = model.predict(texts.slice(i, TEXTS_AT_ONCE).to_pylist())
+            found += labels
+            scores.append(values)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(np.concatenate(scores))], names=["lang", "score"])
 
     return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(text)
 

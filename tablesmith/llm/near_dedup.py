@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.bytepair import blocks
+from tablesmith.llm.bytepair import blocks, strings
 from tablesmith.llm.components import connected_components, smallest_reachable
 from tablesmith.llm.shingles import MIX, shingle_sets, signatures
 from tablesmith.session import cut_lineage
@@ -90,7 +90,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        parts = [described_block(block) for block in blocks(texts.to_pylist())]
+        parts = [described_block(block) for block in blocks(strings(texts))]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n", pa.int64()), ("set", pa.int64()), ("keys", pa.list_(pa.uint64()))]))
 
     def described_block(texts: list[str]) -> pa.Array:
@@ -102,7 +102,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         return pa.StructArray.from_arrays([pa.array(counts), hashes, pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))], names=["n", "set", "keys"])
 
     def sets(texts: pa.Array) -> pa.Array:
-        shingles, counts = shingle_sets(texts.to_pylist(), words)
+        shingles, counts = shingle_sets(strings(texts), words)
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(shingles.view(np.int64)))
         return pa.StructArray.from_arrays([pa.array(set_hashes(shingles, counts)), lists], names=["set", "shingles"])
 

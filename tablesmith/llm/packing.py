@@ -124,7 +124,7 @@ def pack_documents(
         pairs = bytepair.load(tokenizer)
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            texts = batch.column(1).to_pylist()
+            texts = bytepair.strings(batch.column(1))
             done = 0
             for block in bytepair.blocks(texts, 4_000_000):
                 flat, counts = pairs.encode(block)

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablesmith.llm.bytepair import strings
+
 # In order of report where spans begin together.
 KINDS = ("assign", "access", "hex", "key", "token")
 ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -113,7 +115,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
 
 def _secrets(texts: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t)] for t in texts.to_pylist()], kind)
+    return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t)] for t in strings(texts)], kind)
 
 
 def without_secrets(text: str) -> str:
@@ -127,7 +129,7 @@ def without_secrets(text: str) -> str:
 
 
 def _redacted(texts: pa.Array) -> pa.Array:
-    return pa.array([None if t is None else without_secrets(t) for t in texts.to_pylist()], pa.string())
+    return pa.array((None if t is None else without_secrets(t) for t in strings(texts)), pa.string(), size=len(texts))
 
 
 def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -6,6 +6,8 @@ lower case.  A text shorter than one shingle is a single shingle of all its word
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 from tablesmith.llm.bytepair import blocks
@@ -15,7 +17,7 @@ BLANKS = bytes(b in b" \t\n\x0b\x0c\r" for b in range(256))
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-def shingle_sets(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: Iterable[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of every text, sorted and flat, and their number per text."""
     found = [_block_sets(b, words) for b in blocks(texts)]
     return np.concatenate([np.zeros(0, np.uint64), *(f for f, _ in found)]), np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])

@@ -16,6 +16,7 @@ past it the machine starts afresh, which changes no count.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -171,7 +172,7 @@ class Transducer:
             total += found[1]
         return total
 
-    def count_texts(self, texts: list[str]) -> np.ndarray:
+    def count_texts(self, texts: Iterable[str]) -> np.ndarray:
         """Tokens of every text."""
         return np.concatenate([np.zeros(0, np.int64), *(self._count_block(b) for b in bytepair.blocks(texts, 2_000_000))])
 
@@ -195,7 +196,7 @@ def n_tokens(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(machine(tokenizer).count_texts(texts.to_pylist()))
+        return pa.array(machine(tokenizer).count_texts(bytepair.strings(texts)))
 
     return count(F.coalesce(text, F.lit("")))
 
