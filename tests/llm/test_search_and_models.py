@@ -115,6 +115,29 @@ def end_after(model, word):
     return model.transition[model.word_class[number], model.word_class[class_lm.END]]
 
 
+def test_words_beyond_the_clustered_ones_join_classes(spark):
+    rng = random.Random(6)
+    nouns, verbs = [f"rarenoun{i}" for i in range(60)], [f"rareverb{i}" for i in range(60)]
+    common = [(i, story(rng)) for i in range(300)]
+    rare = [(1000 + i, f"the {nouns[i % 60]} {rng.choice(VERBS)} a {rng.choice(NOUNS)} {verbs[i % 60]}") for i in range(240)]
+    frame = spark.createDataFrame(common + rare, "doc_id long, text string").repartition(3)
+    # Neither pair of words was seen together; only the classes tell the orders apart.
+    new = spark.createDataFrame([(i, f"the {nouns[i]} {verbs[i - 7]}") for i in range(60)] + [(100 + i, f"the {verbs[i - 7]} {nouns[i]}") for i in range(60)], "doc_id long, text string")
+    results = []
+    for sent in (1_000_000, 50):
+        model, counts = class_lm.train(frame, classes=8, clustered_words=83, sent_words=sent)
+        assert counts.where(f"class = {class_lm.RARE}").count() == 0 and counts.count() == model.n_words
+        results.append({r.doc_id: r.score for r in class_lm.score_texts(new, model, counts).collect()})
+    assert all(abs(results[0][i] - results[1][i]) < 1e-9 for i in results[0])
+    assert sum(results[0][i] > results[0][100 + i] + 0.5 for i in range(60)) >= 55
+
+
+def test_equal_counts_still_found_classes(spark):
+    frame = spark.createDataFrame([(i, " ".join(f"w{k}" for k in range(40))) for i in range(3)], "doc_id long, text string")
+    model, counts = class_lm.train(frame, classes=8, clustered_words=20)
+    assert counts.where("word != 0").select("class").distinct().count() > 1
+
+
 def test_language_model_of_nothing(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model, counts = class_lm.train(none)
