@@ -1,9 +1,10 @@
 """Secrets in texts, confirmed by their structure.
 
 Assignments, cloud access ids and long hexadecimal runs are matched by their form alone.
-Private keys and signed tokens are confirmed before they are reported: a run of base64 or
-hexadecimal digits is decoded and must parse as a key, with every nested length in place,
-and a token's header must be JSON that names its algorithm.
+Private keys and signed tokens are confirmed before they are reported: base64 or hexadecimal
+digits are decoded and must parse as a key, with every nested length in place, and a token's
+header must be JSON that names its algorithm.  A key ends where its own length says, so it is
+found in lines with indentation, quotes or escaped breaks, and with other text right behind it.
 
 Most texts hold nothing, so each is first searched for fixed strings without which no
 pattern can match; that search runs at the speed of memory.
@@ -15,6 +16,7 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,11 @@ ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ANY_HEX = re.compile(r"[0-9a-fA-F]{64,}")
+# Where the base64 of a private key can begin.
+KEY_START = re.compile(r"M[A-P]|b3BlbnNzaC1rZXkt")
+DIGITS = re.compile(r"[A-Za-z0-9+/]+")
+# Between the digits of a key: white space, quotes and comment signs, escaped breaks and slashes.
+GAP = re.compile(r"""(?:\\+(?:[nrt]|u000[adAD]|(?=/))|\\*[\s"'>#])+""")
 # Base64 over any number of lines.
 BASE64 = re.compile(r"[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
@@ -80,12 +87,72 @@ def is_private_key(data: bytes) -> bool:
     return tags[:1] == [4] or len(tags) >= 8 and set(tags[:8]) == {2}
 
 
+def key_size(data: bytes) -> int:
+    """How many bytes the private key takes that ``data`` would begin with, by its own lengths;
+    0 where it can't be one.  The first 12 bytes are enough for all but OpenSSH's form."""
+    if data.startswith(SSH_MAGIC):
+        at, items = len(SSH_MAGIC), 3
+        while items and at + 4 <= len(data):
+            at, items = at + 4 + int.from_bytes(data[at : at + 4], "big"), items - 1
+        # As many public keys as the number here says, then the private ones.
+        items, at = int.from_bytes(data[at : at + 4], "big") + 1, at + 4
+        while 0 < items <= 17 and at + 4 <= len(data):
+            at, items = at + 4 + int.from_bytes(data[at : at + 4], "big"), items - 1
+        return at if not items and at <= len(data) else 0
+    if len(data) < 5 or data[0] != 0x30:
+        return 0
+    width = data[1] & 127 if data[1] & 128 else 0
+    if width > 4 or data[2 + width : 5 + width] not in (b"\2\1\0", b"\2\1\1"):
+        return 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+
+
+def _digits(text: str, at: int, most: int) -> tuple[str, int]:
+    """Up to ``most`` base64 digits from ``at`` on, over gaps, and where the last one ends."""
+    parts, end = [], at
+    while most and (run := DIGITS.match(text, at, at + most)):
+        parts.append(run[0])
+        end, most = run.end(), most - len(run[0])
+        gap = GAP.match(text, end)
+        at = gap.end() if gap else end
+    return "".join(parts), end
+
+
 def _decoded(run: str) -> bytes:
     run = re.sub(r"[\r\n=]", "", run)
     run = run[:-1] if len(run) % 4 == 1 else run
     return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
+def base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in base64, with its padding."""
+    at = 0
+    while start := KEY_START.search(text, at):
+        begin, at = start.start(), start.start() + 1
+        openssh = start[0][0] == "b"
+        size = key_size(_decoded(_digits(text, begin, len(text) if openssh else 16)[0]))
+        if size:
+            run, end = _digits(text, begin, -(-size * 4 // 3))
+            data = _decoded(run)
+            if len(data) < size or not is_private_key(data[:size]):
+                continue
+        elif openssh and (run := BASE64.match(text, begin)) and is_private_key(_decoded(run[0])):
+            end = run.end()  # cut short: all lines that are there
+        else:
+            continue
+        at = end + len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
+        yield begin, at
+
+
+def hex_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every private key in hexadecimal digits."""
+    for run in ANY_HEX.finditer(text):
+        data = bytes.fromhex(run[0][: len(run[0]) & ~1])
+        size = key_size(data)
+        if is_private_key(data[: size or len(data)]):
+            yield run.start(), run.start() + 2 * size if 0 < size < len(data) else run.end()
+
+
 def names_algorithm(header: str) -> bool:
     """Whether the first part of a signed token is JSON with its algorithm."""
     try:
@@ -106,8 +173,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if b"\1" * 24 in raw.translate(IS_HEX):
         found += [("hex", *m.span()) for m in HEX.finditer(text)]
     if b"\1" * 24 in raw.translate(IS_BASE64):
-        found += [("key", *m.span()) for m in ANY_HEX.finditer(text) if is_private_key(bytes.fromhex(m[0][: len(m[0]) & ~1]))]
-        found += [("key", *m.span()) for m in BASE64.finditer(text) if m[0][0] in "Mb" and is_private_key(_decoded(m[0]))]
+        found += [("key", *span) for find in (hex_keys, base64_keys) for span in find(text)]
     if b"eyJ" in raw:
         found += [("token", *m.span()) for m in TOKEN.finditer(text) if names_algorithm(m[1])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

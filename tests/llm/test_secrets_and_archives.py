@@ -36,6 +36,23 @@ def test_keys_are_confirmed_by_structure():
     assert "key" not in kinds(base64.b64encode(bytes(range(200))).decode())
 
 
+def test_keys_are_found_in_every_layout():
+    # Made up like the keys above, with all its parts in place.
+    openssh = secret_scan.SSH_MAGIC + b"\0\0\0\4none\0\0\0\4none\0\0\0\0\0\0\0\1" + b"\0\0\0\x33" + b"p" * 51 + b"\0\0\0\x90" + b"k" * 144
+    for key in (RSA, WRAPPED, openssh):
+        text = base64.b64encode(key).decode()
+        lines = [text[i : i + 64] for i in range(0, len(text), 64)]
+        escaped = json.dumps({"private": "-----BEGIN KEY-----\n" + "\n".join(lines) + "\n-----END KEY-----\n"})
+        indented = "key: |\n    -----BEGIN KEY-----\n" + "".join(f"    {line}\n" for line in lines) + "    -----END KEY-----\n"
+        quoted = "\n".join(f'  "{line}\\n"' for line in lines)
+        bare = "\n".join(lines).rstrip("=") + "\nNext line of text"
+        for layout in (escaped, json.dumps(escaped), escaped.replace("/", "\\/"), indented, indented.replace("\n", "\r\n"), quoted, bare):
+            spans = [layout[a:b] for k, a, b in secret_scan.find_secrets(layout) if k == "key"]
+            assert len(spans) == 1
+            assert spans[0].startswith(text[:12]) and spans[0].rstrip("=").endswith(text.rstrip("=")[-3:])
+    assert secret_scan.without_secrets(bare).endswith("[secret]\nNext line of text")
+
+
 def test_tokens_are_confirmed_by_their_header():
     found = secret_scan.find_secrets(f"é see {TOKEN}.")
     assert [(k, f"é see {TOKEN}."[a:b]) for k, a, b in found] == [("token", TOKEN)]
