@@ -15,9 +15,13 @@ from tablesmith.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents in no language (null texts and texts without letters) and fill missing labels."""
+    """Drop documents in no language (null texts and texts without letters) and fill missing labels.
+
+    Where no document has a label there is nothing to learn from, and labels stay missing.
+    """
     model = language_id.train(docs)
-    found = docs.withColumn("_found", language_id.language(F.col("text"), model)["lang"]).where(F.col("_found") != language_id.UNDETERMINED)
+    found = F.nullif(language_id.language(F.col("text"), model)["lang"], F.lit(language_id.UNDETERMINED))
+    found = docs.withColumns({"_found": found, "_letter": language_id.has_letter(F.col("text"))}).where("_letter")
     return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 

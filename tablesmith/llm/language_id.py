@@ -16,6 +16,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesmith.llm.bytepair import strings
+
 UNDETERMINED = "und"
 GRAMS = (1, 2, 3)
 BUCKETS_LOG2 = 15
@@ -118,6 +120,11 @@ def language(text: Column, model: KernelClassifier) -> Column:
     return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(text)
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.arrow_udf(lambda texts: pa.array([bool(t and LETTER.search(t)) for t in strings(texts)], pa.bool_()), "boolean")(F.coalesce(text, F.lit("")))
+
+
 def identify_languages(docs: DataFrame, model: KernelClassifier, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id, ``lang`` and ``score`` of every row, from its whole text alone.
 

@@ -27,6 +27,12 @@ def test_stages_drop_copies_and_hide_secrets(spark, tokenizer_path, library, scr
     assert packed == {i: library.encode(t, add_special_tokens=False).ids + [1] for i, (t, _, _) in texts.items()}
 
 
+def test_documents_without_any_label_stay(spark, scratch):
+    rows = [(1, "the river runs", None), (2, "12 34", None), (3, None, None), (4, "вода", None), (5, "", None)]
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), scratch)
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
 def test_an_empty_table_passes_every_stage(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
