@@ -7,10 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesmith.llm import bytepair, class_lm, exact_dedup, language_id, near_dedup, neighbours, packing, secret_scan, transducer, warc
+from tablesmith.llm import bytepair, class_lm, exact_dedup, language_id, near_dedup, neighbours, packing, secret_scan, transducer, url_filters, warc
 from tablesmith.session import new_path
 from tablesmith.sources.tables import read_table
 
+# Which sites' pages to keep, by host and start of the path.
+SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+# Words in addresses of pages that no text corpus wants.
+ADDRESS_PATTERNS = (
+    "^casino^", "^poker^", "^betting^", "^porn^", "^xxx^", "^escort^", "^pills^", "^viagra^", "^spam^", "^payday^loan*^",
+    "^login^", "^signin^", "^signup^", "^cart^", "^checkout^", "^wp-admin^", "^cgi-bin^",
+)
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -93,3 +101,9 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
     model, counts = class_lm.train(docs.where(~held_out))
     scores = class_lm.score_texts(docs, model, counts)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, by site rules and then by patterns."""
+    rules = url_filters.rule_table(spark, [*SITE_RULES, *((pattern, "block") for pattern in ADDRESS_PATTERNS)])
+    return url_filters.judge_urls(read_table(spark, base, "pages"), rules)
