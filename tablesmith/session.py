@@ -42,6 +42,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, kind: str = "tables") -> DataFrame:
+    """Write ``df`` as a table below the work directory and continue from there.
+
+    For loops of joins: the table's true size lets Spark choose each round's join, and no
+    plan facts of earlier rounds pile up, as they do on a checkpoint.  The rows come back in
+    other partitions.
+    """
+    path = new_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Repartition ``df`` across all task slots when it has fewer partitions than that.
 
