@@ -37,7 +37,9 @@ DIGITS = re.compile(r"[A-Za-z0-9+/]+")
 GAP = re.compile(r"""(?:\\+(?:[nrt]|u000[adAD]|(?=/))|\\*[\s"'>#])+""")
 # Base64 over any number of lines.
 BASE64 = re.compile(r"[A-Za-z0-9+/]{24,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-TOKEN = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+# A signed token's header, and the two parts behind it.
+HEADER = re.compile(r"eyJ[A-Za-z0-9_-]*")
+SIGNED = re.compile(r"\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 BASE64_DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -157,11 +159,26 @@ def names_algorithm(header: str) -> bool:
     """Whether the first part of a signed token is JSON with its algorithm."""
     try:
         head = json.loads(base64.urlsafe_b64decode(header + "=" * (-len(header) % 4)))
-    except (ValueError, binascii.Error):
+    except (ValueError, binascii.Error, RecursionError):
         return False
     return isinstance(head, dict) and isinstance(head.get("alg"), str)
 
 
+def signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of tokens whose header names an algorithm.
+
+    What follows a run of token characters decides for every header in it, so each run is
+    read once, from its first possible header on.
+    """
+    at = text.find("eyJ")
+    while at >= 0:
+        end = HEADER.match(text, at).end()
+        rest = SIGNED.match(text, end) if end > at + 3 else None
+        if rest and names_algorithm(text[at:end]):
+            yield at, rest.end()
+        at = text.find("eyJ", rest.end() if rest else end)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (in characters, end exclusive) of every secret, by start."""
     raw, found = text.encode(), []
@@ -175,7 +192,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     if b"\1" * 24 in raw.translate(IS_BASE64):
         found += [("key", *span) for find in (hex_keys, base64_keys) for span in find(text)]
     if b"eyJ" in raw:
-        found += [("token", *m.span()) for m in TOKEN.finditer(text) if names_algorithm(m[1])]
+        found += [("token", *span) for span in signed_tokens(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

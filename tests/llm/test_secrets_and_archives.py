@@ -4,6 +4,7 @@ import hashlib
 import json
 import os
 import re
+import time
 
 from tablesmith.llm import secret_scan, warc
 
@@ -74,6 +75,17 @@ SECRETS = [
 ]
 
 
+def test_tokens_are_found_behind_long_runs_in_linear_time():
+    token = "eyJhbGciOiJIUzI1NiJ9.e30.c2ln"  # made up for the test
+    run = "eyJ" * 350_000
+    text = f"{run} {run}. {token} eyJ.{token} {run}"
+    began = time.process_time()
+    found = [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "token"]
+    assert found == [token, token] and time.process_time() - began < 5
+    nested = base64.urlsafe_b64encode(b'{"a":' * 100_000).decode()
+    assert not secret_scan.names_algorithm(nested)
+
+
 def test_formal_kinds_equal_the_patterns(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(SECRETS)] + [(None, "token=abcdef", "x"), (3, "again", "x")], "doc_id long, text string, secrets string")
     rows = secret_scan.scan_secrets(docs).collect()
