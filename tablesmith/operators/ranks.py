@@ -34,3 +34,20 @@ def number_within(df: DataFrame, keys: list[str], order: list[str | Column], nam
     numbered = number_rows(df, [*keys, *order], name)
     first = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
     return numbered.join(first, keys).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
+def running_totals(df: DataFrame, key: str, order: str, values: list[str]) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum over all rows of the same ``key`` up to
+    this one in rising ``order``.
+
+    Totals are formed in ranges of key and order, and those of the ranges before are added.
+    """
+    placed = cut_lineage(df.repartitionByRange(key, order).withColumn("_task", F.spark_partition_id()))
+    here = Window.partitionBy("_task", key).orderBy(order)
+    before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # A row per key and range that holds it: few, and small whatever the table's size.
+    sums = placed.groupBy(key, "_task").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+    offsets = sums.select(key, "_task", *[F.coalesce(F.sum(f"_{v}").over(before), F.lit(0)).alias(f"_{v}") for v in values])
+    local = placed.withColumns({v: F.sum(v).over(here) for v in values})
+    total = {v: F.col(v) + F.col(f"_{v}") for v in values}
+    return local.join(offsets, [key, "_task"]).withColumns(total).drop("_task", *[f"_{v}" for v in values])

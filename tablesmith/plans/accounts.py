@@ -16,6 +16,10 @@ from tablesmith.operators import missing as miss
 from tablesmith.operators import outliers as out
 from tablesmith.operators import profile as prof
 from tablesmith.operators import target as tgt
+from tablesmith.operators.association import category_association as associate
+from tablesmith.operators.drift import drift_report
+from tablesmith.operators.latest import latest_rows
+from tablesmith.operators.survival import retention_curve as survival_curve
 from tablesmith.session import cut_lineage
 from tablesmith.sources.tables import read_table
 
@@ -542,3 +546,38 @@ def extract_quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("file_name").alias("n_files"),
     )
+
+
+# ---- one row per customer, retention, drift and association -------------------------
+
+def latest_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """One current row per customer of the labelled extracts: the one of highest tenure, then
+    of highest Churn, so that a customer re-sent after leaving counts as having left."""
+    return latest_rows(accounts(spark, base), KEY, ["tenure", TARGET])
+
+
+def retention_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Share of customers still staying after each month of tenure, per contract type."""
+    customers = latest_accounts(spark, base).where(F.col(TARGET).isNotNull())
+    return survival_curve(customers, "Contract", "tenure", F.col(TARGET) == POSITIVE)
+
+
+def feature_drift_report(spark: SparkSession, base: str) -> DataFrame:
+    """How far the open accounts have moved from the labelled ones, per column."""
+    labelled, current = parsed_accounts(spark, base), parse_totals(read_table(spark, base, OPEN_ACCOUNTS))
+    report = drift_report(labelled, current, NUMERIC_ROLE, CATEGORICAL)
+    return report.withColumnsRenamed({"a_missing": "labelled_missing", "b_missing": "open_missing"})
+
+
+def churn_rate_by_payment(spark: SparkSession, base: str) -> DataFrame:
+    """Share of labelled customers who left per payment method, with rare methods merged."""
+    from tablesmith.operators.encode import RareEncoder
+
+    rows = accounts(spark, base).select("PaymentMethod", TARGET)
+    merged = RareEncoder(0.01, exclude=[TARGET]).fit(rows).transform(rows)
+    return tgt.target_rate_by_group(merged, "PaymentMethod", tgt.target_flag(TARGET, POSITIVE, None))
+
+
+def category_association(spark: SparkSession, base: str) -> DataFrame:
+    """Cramér's V of every pair of categorical columns, the churn label included."""
+    return associate(accounts(spark, base), [*CATEGORICAL, TARGET])

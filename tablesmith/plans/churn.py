@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from tablesmith.operators.encode import BinaryEncoder, OneHotEncoder, RareEncoder
 from tablesmith.operators.impute import GroupImputer
+from tablesmith.operators.latest import latest_rows
+from tablesmith.operators.lift import lift_table
 from tablesmith.operators.model import FeatureAssembler, feature_importance, forest, score
 from tablesmith.operators.scale import Scaler
+from tablesmith.operators.outliers import fit_fences
+from tablesmith.operators.ranks import number_rows
 from tablesmith.operators.split import split_sides
 from tablesmith.operators.transforms import BandAdder, NumberParser
-from tablesmith.plans.accounts import KEY, OPEN_ACCOUNTS, POSITIVE, TARGET, accounts
+from tablesmith.plans.accounts import KEY, OPEN_ACCOUNTS, POSITIVE, TARGET, accounts, extract_ingest, latest_accounts
 from tablesmith.session import cut_lineage, new_path, spread
 from tablesmith.sources.tables import read_table
 
@@ -145,6 +149,116 @@ def churn_scoring(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def churn_lift_table(spark: SparkSession, base: str) -> DataFrame:
+    """Leavers found in each tenth of the held-out accounts, ranked by the churn model."""
+    m = train_churn_model(spark, base)
+    return lift_table(score(m.forest, m.features.transform(m.test), ["label"]), "probability", "label")
+
+
+def call_list(open_rows: DataFrame, labelled: DataFrame, model_path: str, most: float | None) -> tuple[DataFrame, DataFrame]:
+    """Open customers ranked by the monthly revenue expected to be lost, and those set aside.
+
+    ``labelled`` has one row per customer; who left there is no candidate.  Candidates whose
+    monthly charge is missing, not positive or above ``most`` are set aside with the ``reason``.
+    """
+    gone = labelled.where(F.col(TARGET) == POSITIVE).select(KEY)
+    candidates = latest_rows(open_rows, KEY, ["tenure"]).join(gone, KEY, "left_anti")
+    fee = F.col("MonthlyCharges")
+    reason = F.when(fee.isNull() | F.isnan(fee), "no monthly charge").when(fee <= 0, "charge not positive").when(fee > F.lit(most), "charge implausibly high")
+    judged = cut_lineage(candidates.withColumn("reason", reason))
+    ranked = judged.where("reason is null").drop("reason")
+    features, forest_model = load_churn_model(model_path)
+    scored = score(forest_model, features.transform(ranked.withColumns({"label": F.lit(None).cast("double"), "_fee": fee})), [KEY, "_fee"])
+    losses = scored.select(KEY, F.col("probability").alias("churn_probability"), F.col("_fee").alias("MonthlyCharges"), (F.col("probability") * F.col("_fee")).alias("expected_loss"))
+    numbered = number_rows(losses, [F.col("expected_loss").desc(), KEY], "position")
+    return numbered.select(KEY, "position", "churn_probability", "MonthlyCharges", "expected_loss"), judged.where("reason is not null").select(KEY, "MonthlyCharges", "reason")
+
+
+def retention_call_list(spark: SparkSession, base: str) -> DataFrame:
+    """The open customers in the order in which a retention campaign should call them.
+
+    Trains and saves the churn model, loads it back, and writes the list and the customers set
+    aside next to it; returns the list as written."""
+    model = train_churn_model(spark, base)
+    _, most = fit_fences(accounts(spark, base), ["MonthlyCharges"])["MonthlyCharges"]
+    ranked, aside = call_list(read_table(spark, base, OPEN_ACCOUNTS), latest_accounts(spark, base), model.path, most)
+    ranked.write.parquet(f"{model.path}/call_list")
+    aside.write.parquet(f"{model.path}/set_aside")
+    return spark.read.parquet(f"{model.path}/call_list")
+
+
+BACKTEST_FROM = "2024-04-01"
+
+
+def backtest(rows: DataFrame, first_tested: str, **forest_options: int) -> DataFrame:
+    """Train on rows dated before ``first_tested`` and test on each later month.
+
+    ``rows`` are ingested extract rows; the eight digits in ``file_name`` are a row's date, and
+    rows without a valid one play no part.  Returns ``month``, ``n``, ``n_left``,
+    ``mean_probability`` and ``accuracy``.
+    """
+    date = F.try_to_timestamp(F.regexp_extract("file_name", "[0-9]{8}", 0), F.lit("yyyyMMdd")).cast("date")
+    dated = labelled_rows(rows).withColumn("split", date).where("split is not null").drop("file_name", "line_no")
+    dated = cut_lineage(spread(dated))
+    is_past = F.col("split") < F.lit(first_tested).cast("date")
+    past = dated.where(is_past).drop("split")
+    features = feature_pipeline().fit(past)
+    model = forest(seed=FOREST_SEED, **forest_options).fit(features.transform(past))
+    later = dated.where(~is_past).withColumnRenamed("split", "_date")
+    scored = score(model, features.transform(later), ["_date", "label"])
+    return scored.groupBy(F.trunc("_date", "month").alias("month")).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("label") == 1).alias("n_left"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+    )
+
+
+def churn_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """How a churn model trained on the first quarter's extracts does in each later month."""
+    return backtest(extract_ingest(spark, base), BACKTEST_FROM)
+
+
+DEPTHS = (5, 10, 30)
+FOLDS = 3
+
+
+def tune_depth(spark: SparkSession, rows: DataFrame, depths: tuple[int, ...] = DEPTHS, **forest_options: int) -> tuple[DataFrame, str]:
+    """Cross-validated accuracy of each tree depth, and where the best model is saved.
+
+    A hash of the customer picks the fold, so a customer's rows stay together and the folds are
+    the same for every depth.  Features are fitted on each fold's training rows, once for all
+    depths.  The model trained on all rows with the best depth (of equals, the lowest) is saved.
+    """
+    dealt = cut_lineage(spread(labelled_rows(rows).withColumn("split", F.pmod(F.xxhash64(KEY, F.lit("fold")), F.lit(FOLDS)))))
+    right = {depth: 0 for depth in depths}
+    for fold in range(FOLDS):
+        train, test = (dealt.where(side).drop("split") for side in (F.col("split") != fold, F.col("split") == fold))
+        if test.isEmpty() or train.isEmpty():
+            continue
+        features = feature_pipeline().fit(train)
+        prepared, held_out = cut_lineage(features.transform(train)), cut_lineage(features.transform(test))
+        for depth in depths:
+            model = forest(seed=FOREST_SEED, depth=depth, **forest_options).fit(prepared)
+            right[depth] += score(model, held_out, ["label"]).where("label = prediction").count()
+    best = max(depths, key=lambda depth: (right[depth], -depth))
+
+    everyone = dealt.drop("split")
+    features = feature_pipeline().fit(everyone)
+    path = new_path(spark, "tuned_churn_model")
+    features.write().save(f"{path}/features")
+    forest(seed=FOREST_SEED, depth=best, **forest_options).fit(features.transform(everyone)).write().save(f"{path}/forest")
+
+    n, share = everyone.agg(F.count("*"), F.avg("label")).first()
+    results = [(depth, n, max(share, 1 - share), right[depth] / n, depth == best) for depth in depths]
+    return spark.createDataFrame(results, "max_depth int, n long, majority_rate double, accuracy double, chosen boolean"), path
+
+
+def churn_model_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of the churn forest at each tree depth; the best one's model is saved."""
+    return tune_depth(spark, accounts(spark, base))[0]
+
+
 # ---- a five-feature forest on contract, tenure, charges and age ---------------------
 
 CONTRACT_FEATURES = ["tenure", "MonthlyCharges", "SeniorCitizen", "Contract_One year", "Contract_Two year"]
