@@ -24,7 +24,7 @@ from tablesmith.operators.ranks import number_rows
 from tablesmith.operators.split import split_sides
 from tablesmith.operators.transforms import BandAdder, NumberParser
 from tablesmith.plans.accounts import KEY, OPEN_ACCOUNTS, POSITIVE, TARGET, accounts, extract_ingest, latest_accounts
-from tablesmith.session import cut_lineage, new_path, spread
+from tablesmith.session import cut_lineage, deal, new_path
 from tablesmith.sources.tables import read_table
 
 TEST_SHARE = 0.3
@@ -74,7 +74,7 @@ class TrainedChurnModel:
 
 def split_labelled(spark: SparkSession, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labelled rows split 70/30 with the fixed seed, saved so both sides stay stable."""
-    sides = cut_lineage(spread(split_sides(labelled_rows(df), TEST_SHARE, SPLIT_SEED)))
+    sides = deal(split_sides(labelled_rows(df), TEST_SHARE, SPLIT_SEED))
     train = sides.where(F.col("split") == "train").drop("split")
     test = sides.where(F.col("split") == "test").drop("split")
     return train, test
@@ -199,7 +199,7 @@ def backtest(rows: DataFrame, first_tested: str, **forest_options: int) -> DataF
     """
     date = F.try_to_timestamp(F.regexp_extract("file_name", "[0-9]{8}", 0), F.lit("yyyyMMdd")).cast("date")
     dated = labelled_rows(rows).withColumn("split", date).where("split is not null").drop("file_name", "line_no")
-    dated = cut_lineage(spread(dated))
+    dated = deal(dated)
     is_past = F.col("split") < F.lit(first_tested).cast("date")
     past = dated.where(is_past).drop("split")
     features = feature_pipeline().fit(past)
@@ -230,7 +230,7 @@ def tune_depth(spark: SparkSession, rows: DataFrame, depths: tuple[int, ...] = D
     the same for every depth.  Features are fitted on each fold's training rows, once for all
     depths.  The model trained on all rows with the best depth (of equals, the lowest) is saved.
     """
-    dealt = cut_lineage(spread(labelled_rows(rows).withColumn("split", F.pmod(F.xxhash64(KEY, F.lit("fold")), F.lit(FOLDS)))))
+    dealt = deal(labelled_rows(rows).withColumn("split", F.pmod(F.xxhash64(KEY, F.lit("fold")), F.lit(FOLDS))))
     right = {depth: 0 for depth in depths}
     for fold in range(FOLDS):
         train, test = (dealt.where(side).drop("split") for side in (F.col("split") != fold, F.col("split") == fold))
@@ -297,7 +297,7 @@ class ContractForest:
 
 def train_contract_forest(spark: SparkSession, base: str) -> ContractForest:
     rows = contract_rows(accounts(spark, base))
-    sides = cut_lineage(spread(split_sides(rows, TEST_SHARE, SPLIT_SEED)))
+    sides = deal(split_sides(rows, TEST_SHARE, SPLIT_SEED))
     assembler = FeatureAssembler(exclude=[KEY, "label", "split"]).fit(sides)
     train = assembler.transform(sides.where(F.col("split") == "train"))
     test = assembler.transform(sides.where(F.col("split") == "test"))

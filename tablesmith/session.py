@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -54,14 +55,13 @@ def saved(df: DataFrame, kind: str = "tables") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` across all task slots when it has fewer partitions than that.
+def deal(df: DataFrame, rows_per_task: int = 200_000, least: int = 16) -> DataFrame:
+    """``df`` saved in partitions that depend on its rows alone, not on the machine.
 
-    Small inputs often arrive as one file and so one partition; iterative work on them
-    (model fitting, repeated passes) would otherwise run in a single task.  Inputs that
-    already have enough partitions are left as they are, so this never shrinks them.
+    Their number follows from the number of rows, a hash of each row deals them, and they are
+    sorted.  So sampling by partition and position, as a random forest does it, draws the same
+    rows on a laptop and on a cluster.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    df = cut_lineage(df)
+    parts = max(least, -(-df.count() // rows_per_task))
+    return cut_lineage(df.repartition(parts, F.xxhash64(*df.columns)).sortWithinPartitions(*df.columns))

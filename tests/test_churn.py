@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
+from tablesmith.plans import accounts as acc
 from tablesmith.plans import churn
+from tablesmith.session import deal
 
 
 def test_training_beats_majority_and_models_reload(spark, data_dir):
@@ -48,3 +50,10 @@ def test_feature_table_holds_every_prepared_feature(spark, data_dir):
     ends = rows.selectExpr("count(*) n", "min(tenure) low", "max(tenure) high", "min(TotalCharges) a", "max(TotalCharges) b").first()
     labelled = spark.read.parquet(f"{data_dir}/sf0.001/telco_accounts.parquet").where("Churn is not null").count()
     assert tuple(ends) == (labelled, 0.0, 1.0, 0.0, 1.0)
+
+
+def test_training_rows_lie_the_same_however_they_arrive(spark, data_dir):
+    rows = churn.labelled_rows(acc.accounts(spark, f"{data_dir}/sf0.001"))
+    dealt = [deal(rows.repartition(n), rows_per_task=40).withColumn("part", F.spark_partition_id()) for n in (1, 2, 13)]
+    found = [list(map(str, d.collect())) for d in dealt]
+    assert found[0] == found[1] == found[2] and dealt[0].rdd.getNumPartitions() == -(-len(found[0]) // 40)
