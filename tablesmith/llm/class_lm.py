@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablesmith.llm.bytepair import blocks
+from tablesmith.llm.bytepair import blocks, strings
 from tablesmith.llm.pretokens import span_hashes
 from tablesmith.llm.shingles import word_spans
 from tablesmith.session import cut_lineage
@@ -137,7 +137,7 @@ def _counted(values: Iterator[np.ndarray], name: str) -> Iterator[pa.RecordBatch
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
     for batch in batches:
-        yield from blocks(batch.column(0).to_pylist(), 8_000_000)
+        yield from blocks(strings(batch.column(0)))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -314,7 +314,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, id_column
     names = ["a", "b", "before", "after"]
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = [sent.value.score(b) for b in blocks(texts.to_pylist(), 8_000_000)]
+        parts = [sent.value.score(b) for b in blocks(strings(texts))]
         n, known, base, scores, n_open = (np.concatenate([p[k] for p in parts] or [np.zeros(0, t)]) for k, t in ((0, int), (1, int), (2, float), (3, float), (5, int)))
         pairs = pa.StructArray.from_arrays([pa.array(np.concatenate([p[4][k] for p in parts] or [np.zeros(0, int)])) for k in range(4)], names=names)
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_open)).astype(np.int32)), pairs)
