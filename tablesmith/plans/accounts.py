@@ -7,7 +7,7 @@ only here; the operators they call work on any flat table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablesmith.functions.bands import PLAN_TIERS, TENURE_YEARS, TOTAL_CHARGE_BANDS, apply_bands
@@ -307,10 +307,10 @@ def zscore_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- neighbours and local outliers --------------------------------------------------
 
-def _lof(spark: SparkSession, base: str, approximate: bool = False) -> DataFrame:
+def _lof(spark: SparkSession, base: str, error: float = 0.0) -> DataFrame:
     from tablesmith.operators import lof
 
-    return lof.lof_scores(parsed_accounts(spark, base), NUMERIC_ROLE, [KEY], approximate=approximate)
+    return lof.lof_scores(parsed_accounts(spark, base), NUMERIC_ROLE, [KEY], error=error)
 
 
 def lof_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -318,9 +318,9 @@ def lof_scores(spark: SparkSession, base: str) -> DataFrame:
     return _lof(spark, base)
 
 
-def approx_lof_scores(spark: SparkSession, base: str) -> DataFrame:
-    """As ``lof_scores`` with neighbours from the first grid round holding enough points."""
-    return _lof(spark, base, approximate=True)
+def approx_lof_scores(spark: SparkSession, base: str, error: float = 0.5) -> DataFrame:
+    """As ``lof_scores`` with neighbours whose k-th distance is at most ``1 + error`` times the true one."""
+    return _lof(spark, base, error=error)
 
 
 def lof_labels(spark: SparkSession, base: str) -> DataFrame:
@@ -385,16 +385,23 @@ def knn_impute(spark: SparkSession, base: str, n_neighbors: int = 5) -> DataFram
     )
     coords_ok = F.col("tenure").isNotNull() & F.col("MonthlyCharges").isNotNull()
     donors = df.where(coords_ok & F.col("TotalCharges").isNotNull())
-    refs = nb.distinct_points(donors, dims, extra=[KEY, "TotalCharges"]).withColumnRenamed("pid", "rid")
+    # Of the donors at one place, only the first in tie order can count.
+    place = Window.partitionBy(*dims).orderBy(KEY, "TotalCharges")
+    donors = cut_lineage(donors.withColumn("_place", F.row_number().over(place)).where(F.col("_place") <= n_neighbors))
+    places = donors.where(F.col("_place") == 1).drop("_place")
+    refs = cut_lineage(places.withColumns({"rid": F.monotonically_increasing_id(), "w": F.lit(1).cast("long")}))
     wanted = df.where(coords_ok & F.col("TotalCharges").isNull())
     queries = nb.distinct_points(wanted, dims).select(
         F.col("pid").alias("qid"), F.lit(None).cast("long").alias("self_rid"), *dims
     )
     nn = nb.knn(refs, queries, dims, n_neighbors, tie=[KEY, "TotalCharges"])
+    listed = nn.join(refs.select("rid", *dims), "rid").join(donors, dims).drop(*dims)
+    nearest = F.row_number().over(Window.partitionBy("qid").orderBy("dist", KEY, "TotalCharges"))
     means = (
-        nn.join(refs.select("rid", "TotalCharges"), "rid")
+        listed.withColumn("_rank", nearest)
+        .where(F.col("_rank") <= n_neighbors)
         .groupBy("qid")
-        .agg((F.sum(F.col("take") * F.col("TotalCharges")) / F.sum("take")).alias("_fill"))
+        .agg(F.avg("TotalCharges").alias("_fill"))
         .join(queries.select("qid", *dims), "qid")
         .select(*dims, "_fill")
     )
