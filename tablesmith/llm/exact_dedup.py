@@ -4,7 +4,8 @@ Rows are dealt into ranges of content by sampled splitters and sorted there, so
 lie next to each other, and comparing neighbours in full finds the runs of equal texts.  The
 splitters see the first bytes of a text, its hash and a salt taken from the row's id.  They
 are short whatever the texts' length, and a text that makes up much of the table is spread
-over many ranges; its runs, one row each, are then joined by their digest.
+over many ranges.  Every run is reduced to one row with its best id and its size; only these
+rows, at most one per salt and text, meet by their digest to join what the salt separated.
 """
 
 from __future__ import annotations
@@ -36,14 +37,19 @@ def content_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # The ranges' keys are among the window's, so the sorted ranges serve it without another shuffle.
     order = ["_head", "_hash", "_salt"]
     run = Window.partitionBy(*order, "_text").orderBy(best)
-    runs = rows.repartitionByRange(*order).select(
+    placed = rows.repartitionByRange(*order).select(
         "_id",
+        "_salt",
         F.sha2("_text", 256).alias("_digest"),
         F.row_number().over(run).alias("_place"),
+        F.count("*").over(run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_run"),
     )
-    runs = cut_lineage(runs)
-    groups = runs.groupBy("_digest").agg(extreme("_id").alias("_keep"), F.count("*").alias("_size"))
-    return runs.join(groups, "_digest").select(
+    placed = cut_lineage(placed)
+    same = Window.partitionBy("_digest")
+    groups = placed.where(F.col("_place") == 1).select(
+        "_digest", "_salt", extreme("_id").over(same).alias("_keep"), F.sum("_run").over(same).alias("_size")
+    )
+    return placed.join(groups, ["_digest", "_salt"]).select(
         F.col("_id").alias(id_column),
         F.col("_keep").alias("keep_id"),
         F.col("_size").alias("group_size"),
