@@ -17,7 +17,12 @@ from pyspark.sql import types as T
 
 from tablesmith.functions.parse import present_value
 from tablesmith.operators.profile import _types, _unpivot, distinct_counts, is_number_type
+from tablesmith.operators.ranks import number_rows
 from tablesmith.operators.stages import MAX_LEVELS, StageParams, check_levels, lookup, quoted
+from tablesmith.session import saved
+
+# A value is common when it has more than one in this many rows, so fewer values than this are.
+COMMON_LEVELS = 1000
 
 
 def _vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list]:
@@ -64,6 +69,26 @@ class LabelEncoderModel(Model, StageParams):
         return _replace_or_add(df, exprs)
 
 
+def encode_labels(df: DataFrame, col: str, output_col: str) -> DataFrame:
+    """``df`` with the code 0..k-1 of ``col``'s value among its k distinct present values, sorted.
+
+    For one-off use on a whole table: the vocabulary is a table, numbered in ranges and joined,
+    so it may hold any number of levels.  Its most common values are looked up by broadcast, and
+    their rows then spread over all tasks of the join that serves the others."""
+    value = present_value(quoted(col), _types(df)[col])
+    levels = df.select(value.alias("_value")).where(F.col("_value").isNotNull()).groupBy("_value").agg(F.count("*").alias("_n"))
+    codes = saved(number_rows(levels, ["_value"], "_code").withColumn("_code", F.col("_code") - 1))
+    rows = codes.agg(F.sum("_n")).first()[0] or 0
+    is_common = F.col("_n") * COMMON_LEVELS > rows
+    common = codes.where(is_common).select("_value", F.col("_code").alias("_common"))
+    others = codes.where(~is_common).select("_value", "_code", F.lit(0).cast("long").alias("_spread"))
+    placed = df.withColumn("_value", value).join(F.broadcast(common), "_value", "left")
+    settled = F.col("_common").isNotNull() | F.col("_value").isNull()
+    placed = placed.withColumn("_spread", F.when(settled, F.xxhash64(*[quoted(c) for c in df.columns])).otherwise(0))
+    coded = placed.join(others, ["_value", "_spread"], "left")
+    return _replace_or_add(coded, {output_col: F.coalesce("_common", "_code")}).drop("_value", "_spread", "_common", "_code")
+
+
 def _replace_or_add(df: DataFrame, exprs: dict) -> DataFrame:
     """Columns of ``exprs`` replace same-named columns in place and are appended otherwise."""
     out = []

@@ -454,10 +454,9 @@ def robust_scale(spark: SparkSession, base: str) -> DataFrame:
 # ---- encoding -----------------------------------------------------------------------
 
 def label_encode(spark: SparkSession, base: str) -> DataFrame:
-    from tablesmith.operators.encode import LabelEncoder
+    from tablesmith.operators.encode import encode_labels
 
-    df = accounts(spark, base).select(KEY, TARGET)
-    return LabelEncoder([TARGET], ["churn_code"]).fit(df).transform(df)
+    return encode_labels(accounts(spark, base).select(KEY, TARGET), TARGET, "churn_code")
 
 
 def binary_encode(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesmith.operators.encode import BinaryEncoder, OneHotEncoder, RareEncoder
-from tablesmith.operators.impute import GroupImputer
+from tablesmith.operators.impute import GroupImputer, MissingFiller
 from tablesmith.operators.latest import latest_rows
 from tablesmith.operators.lift import lift_table
 from tablesmith.operators.model import FeatureAssembler, feature_importance, forest, score
@@ -42,8 +42,8 @@ def labelled_rows(df: DataFrame) -> DataFrame:
 def feature_pipeline(key: str = KEY) -> Pipeline:
     """Parse totals, impute them by gender, add bands, encode two-valued columns, merge
     rare text values (and encode columns that merging leaves with two values), one-hot
-    encode 3-to-10-level columns, min-max scale numeric-role columns, then assemble
-    ``features``.  Each fit finds its columns on its own input."""
+    encode 3-to-10-level columns, min-max scale numeric-role columns, fill and flag what is
+    still missing, then assemble ``features``.  Each fit finds its columns on its own input."""
     keep = [key, "label", "split"]
     return Pipeline(
         stages=[
@@ -55,6 +55,7 @@ def feature_pipeline(key: str = KEY) -> Pipeline:
             BinaryEncoder(exclude=keep),
             OneHotEncoder(exclude=keep),
             Scaler("minmax", exclude=keep),
+            MissingFiller(exclude=keep),
             FeatureAssembler(exclude=keep),
         ]
     )

@@ -50,6 +50,7 @@ def test_feature_table_holds_every_prepared_feature(spark, data_dir):
     ends = rows.selectExpr("count(*) n", "min(tenure) low", "max(tenure) high", "min(TotalCharges) a", "max(TotalCharges) b").first()
     labelled = spark.read.parquet(f"{data_dir}/sf0.001/telco_accounts.parquet").where("Churn is not null").count()
     assert tuple(ends) == (labelled, 0.0, 1.0, 0.0, 1.0)
+    assert rows.count() == rows.dropna().count()
 
 
 def test_training_rows_lie_the_same_however_they_arrive(spark, data_dir):

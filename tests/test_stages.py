@@ -1,8 +1,9 @@
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
-from tablesmith.operators.encode import BinaryEncoder, LabelEncoder, OneHotEncoder, RareEncoder
-from tablesmith.operators.impute import GroupImputer, impute_by_group
+from tablesmith.operators.encode import BinaryEncoder, LabelEncoder, OneHotEncoder, RareEncoder, encode_labels
+from tablesmith.operators.impute import GroupImputer, MissingFiller, impute_by_group
 from tablesmith.operators.scale import Scaler
 
 
@@ -77,3 +78,27 @@ def test_columns_without_values_encode_to_null(spark):
     df = spark.createDataFrame([(None, None, "a"), (None, None, "b")], "t string, x double, g string")
     assert [r.t for r in LabelEncoder(["t"]).fit(df).transform(df).collect()] == [None, None]
     assert [r.x for r in GroupImputer("x", "g").fit(df).transform(df).collect()] == [None, None]
+
+
+def test_a_million_levels_and_a_common_one_get_sorted_codes(spark):
+    number = F.when(F.col("id") < 1_000_000, F.col("id")).when(F.col("id") < 1_400_000, 77)
+    df = spark.range(1_400_003).select(F.lpad(number.cast("string"), 7, "0").alias("v"), number.alias("want"))
+    got = encode_labels(df, "v", "code")
+    assert got.columns == ["v", "want", "code"]
+    assert got.agg(F.count("*"), F.count("code"), F.count_if(~F.col("code").eqNullSafe(F.col("want")))).first()[:] == (1_400_003, 1_400_000, 0)
+
+
+def test_labels_of_odd_columns(spark):
+    df = spark.createDataFrame([(10.0,), (2.0,), (float("nan"),), (None,), (2.0,)], "c double")
+    assert sorted((r.code is None, r.code) for r in encode_labels(df, "c", "code").collect() if r.code is not None) == [(False, 0), (False, 0), (False, 1)]
+    assert encode_labels(df, "c", "code").count() == 5 and encode_labels(df.limit(0), "c", "code").count() == 0
+
+
+def test_missing_numbers_are_filled_and_flagged(spark):
+    rows = [(1.0, 1, None, 5, "a", 0), (3.0, 1, None, 5, None, 0), (float("nan"), None, None, 5, "b", 0), (None, 0, None, 5, "b", 0)]
+    df = spark.createDataFrame(rows, "x double, b bigint, none double, full int, t string, b_missing int")
+    out = MissingFiller(exclude=["t"]).fit(df).transform(df)
+    assert out.columns == [*df.columns, "x_missing", "b_missing_", "none_missing"]
+    got = [tuple(r) for r in out.collect()]
+    assert got[2:] == [(2.0, 1, 0.0, 5, "b", 0, 1, 1, 1), (2.0, 0, 0.0, 5, "b", 0, 1, 0, 1)]
+    assert got[0] == (1.0, 1, 0.0, 5, "a", 0, 0, 0, 1)
