@@ -5,8 +5,8 @@ segment are written as a first record and continuation records that name it as t
 Pages with an equal payload are written as revisits of one response.  Spark's text writer
 stores the archives, so they can lie in any file system that Spark reaches.
 
-Reading takes the records by their stated lengths, gathers the segments of each origin in
-order of their numbers, checks their total length and takes the transfer framing off.
+Reading takes the records by their stated lengths, gathers the segments of those that have
+several in order of their numbers, checks their total length and takes the transfer framing off.
 """
 
 from __future__ import annotations
@@ -173,10 +173,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     records = files.mapInArrow(parse, RECORD)
-    whole = records.groupBy("origin_id").agg(
-        F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"),
+    # A record in one segment is whole as it lies in its archive; only the others have to meet.
+    segment = F.struct("segment", "block")
+    is_whole = (F.col("segment") == 1) & (F.col("total_length") == F.octet_length("block")) & F.col("record_type").isNotNull()
+    is_whole = F.coalesce(is_whole, F.lit(False))
+    gathered = records.where(~is_whole).groupBy("origin_id").agg(
+        F.sort_array(F.collect_list(segment)).alias("segments"),
         *[F.max(c).alias(c) for c in names[3:9]],
     )
+    whole = records.where(is_whole).select("origin_id", F.array(segment).alias("segments"), *names[3:9]).unionByName(gathered)
     length = F.aggregate("segments", F.lit(0).cast("long"), lambda n, s: n + F.octet_length(s["block"]))
     in_order = F.col("segments")[F.size("segments") - 1]["segment"] == F.size("segments")
     whole = whole.withColumn("sound", F.coalesce((length == F.col("total_length")) & in_order & F.col("record_type").isNotNull(), F.lit(False)))

@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import json
 import os
+import shutil
 import re
 import time
 
@@ -140,3 +141,14 @@ def test_archives_of_repeated_ids_and_no_pages(spark, scratch):
     assert got == [("", "revisit", "1"), ("1", "response", None), ("1", "response", None), ("2", "response", None)]
     warc.write_archives(pages.limit(0), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
+def test_whole_records_do_not_wait_for_others(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "b" * 100_000)], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{scratch}/w")
+    first = next(f for f in os.listdir(f"{scratch}/w") if f.endswith(".gz"))
+    os.mkdir(f"{scratch}/twice")
+    for name in ("a.gz", "b.gz"):
+        shutil.copy(f"{scratch}/w/{first}", f"{scratch}/twice/{name}")
+    got = [(r.page_id, r.complete, bytes(r.payload or b"")) for r in warc.read_archives(spark, f"{scratch}/twice").collect() if r.page_id == "1"]
+    assert got == [("1", True, b"a")] * 2
